@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _percent_text(values: pd.Series) -> pd.Series:
@@ -23,7 +24,7 @@ def _percent_text(values: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="object")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _percent_udf(values: pd.Series) -> pd.Series:
     return _percent_text(values)
 

@@ -25,7 +25,9 @@ from sparkclassify.operators.splits import uniform_draw
 
 OUT_ROWS = 64  # rows per emitted Arrow batch of pixel arrays
 
-INFO_TYPE = "struct<height:int,width:int,channels:int>"
+INFO_TYPE = T.StructType([T.StructField("height", T.IntegerType()),
+                          T.StructField("width", T.IntegerType()),
+                          T.StructField("channels", T.IntegerType())])
 
 
 @F.pandas_udf(INFO_TYPE)

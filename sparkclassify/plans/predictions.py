@@ -153,3 +153,39 @@ def parse_class_names_job(spark: SparkSession, root: str) -> DataFrame:
     """Ordered class dictionaries of every class-name file."""
     from sparkclassify.sources.class_names import parse_class_names
     return parse_class_names(read_table(spark, root, "class_name_files"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what some jobs return.
+
+_PREDICTED = """
+WITH p AS (
+  SELECT *, CAST(list_position(probability, list_max(probability)) - 1 AS INTEGER) AS predicted,
+         list_max(probability) AS confidence
+  FROM prediction_log)
+"""
+
+ARGMAX_CONFIDENCE_SQL = _PREDICTED + """
+SELECT prediction_id, predicted AS predicted_index, confidence, predicted = label AS correct FROM p"""
+
+MODEL_ACCURACY_SQL = _PREDICTED + """
+SELECT model, count(*) AS rows, count(*) FILTER (WHERE predicted = label) AS correct,
+  count(*) FILTER (WHERE predicted = label) / count(*) AS accuracy
+FROM p GROUP BY model"""
+
+BALANCED_ACCURACY_SQL = _PREDICTED + """
+, per AS (SELECT model, split, label, avg(CASE WHEN predicted = label THEN 1.0 ELSE 0.0 END) AS recall
+          FROM p GROUP BY model, split, label)
+SELECT model, split, CAST(count(*) AS INTEGER) AS classes, avg(recall) AS balanced_accuracy
+FROM per GROUP BY model, split"""
+
+LOG_LOSS_SQL = """
+SELECT model, split,
+  avg(-ln(least(greatest(coalesce(probability[label + 1], 0.0), 1e-16), 1 - 1e-16))) AS log_loss
+FROM prediction_log GROUP BY model, split"""
+
+HELD_OUT_EVALUATION_SQL = _PREDICTED + """
+SELECT model, split, count(*) AS rows,
+  avg(CASE WHEN predicted = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+  avg(-ln(least(greatest(coalesce(probability[label + 1], 0.0), 1e-7), 1 - 1e-7))) AS loss
+FROM p GROUP BY model, split"""

@@ -51,3 +51,16 @@ def registry_status(spark: SparkSession, root: str) -> DataFrame:
     return agg.select(
         F.when(F.size("loaded_models") > 0, "ok").otherwise("no models loaded").alias("status"),
         "loaded_models", "artifacts")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+LATEST_ARTIFACT_SQL = """
+SELECT prefix, max(version) AS version, arg_max(path, version) AS path
+FROM (SELECT DISTINCT prefix, version, path FROM model_manifest) GROUP BY prefix"""
+
+VERSION_CHECK_SQL = """
+SELECT version, prefix, expected, expected = version AS matches FROM (
+  SELECT DISTINCT version, prefix,
+    prefix || '_' || strftime(timezone('UTC', created_at), '%Y%m%d_%H%M%S') AS expected
+  FROM model_manifest)"""

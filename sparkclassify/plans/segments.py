@@ -284,3 +284,95 @@ def union_train_validation(spark: SparkSession, root: str, seed: int = SPLIT_SEE
     train = rows.where(F.col("split") == "train")
     val = rows.where(F.col("split") == "validation")
     return train.unionByName(val)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what some of the jobs above return.
+
+CLEAN_CUSTOMERS_CTE = """
+WITH raw AS (SELECT DISTINCT * FROM segment_customers),
+nulled AS (
+  SELECT ID, {cols} FROM raw
+),
+customers AS (SELECT * FROM nulled WHERE Segmentation IS NOT NULL)
+""".format(cols=", ".join(
+    f"CASE WHEN {c} IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', "
+    f"'1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') "
+    f"THEN NULL ELSE {c} END AS {c}"
+    for c in ["Gender", "Ever_Married", "Age", "Graduated", "Profession", "Work_Experience",
+              "Spending_Score", "Family_Size", "Var_1", "Segmentation"]))
+
+_NORM = r"lower(regexp_replace({c}, '^[\s\x0B\x{{85}}\pZ]+|[\s\x0B\x{{85}}\pZ]+$', '', 'g'))"
+
+LOADED_CUSTOMERS_SQL = CLEAN_CUSTOMERS_CTE + "SELECT * FROM customers"
+
+BOOLEAN_CODES_SQL = CLEAN_CUSTOMERS_CTE + f"""
+SELECT ID,
+  CASE {_NORM.format(c='Gender')} WHEN 'male' THEN 1 WHEN 'female' THEN 0 END AS Gender,
+  CASE {_NORM.format(c='Ever_Married')} WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS Ever_Married,
+  CASE {_NORM.format(c='Graduated')} WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS Graduated
+FROM customers"""
+
+BOOLEAN_MODES_SQL = f"""
+WITH codes AS ({BOOLEAN_CODES_SQL}),
+long AS (
+  SELECT 'Gender' AS "column", Gender AS code FROM codes
+  UNION ALL SELECT 'Ever_Married', Ever_Married FROM codes
+  UNION ALL SELECT 'Graduated', Graduated FROM codes)
+SELECT "column", count(*) FILTER (WHERE code = 0) AS zeros, count(*) FILTER (WHERE code = 1) AS ones,
+  CASE WHEN count(*) FILTER (WHERE code = 1) > count(*) FILTER (WHERE code = 0) THEN 1 ELSE 0 END AS mode
+FROM long GROUP BY "column"
+"""
+
+SPENDING_ORDINAL_SQL = CLEAN_CUSTOMERS_CTE + f"""
+SELECT ID, CASE {_NORM.format(c='Spending_Score')} WHEN 'low' THEN 0 WHEN 'average' THEN 1
+  WHEN 'high' THEN 2 ELSE -1 END AS Spending_Score_ordinal
+FROM customers"""
+
+LABEL_DICTIONARY_SQL = CLEAN_CUSTOMERS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY Segmentation) - 1 AS INTEGER) AS class_index,
+  Segmentation AS class_name, count(*) AS rows
+FROM customers GROUP BY Segmentation"""
+
+LABEL_CODES_SQL = CLEAN_CUSTOMERS_CTE + """
+, dict AS (SELECT Segmentation, CAST(row_number() OVER (ORDER BY Segmentation) - 1 AS INTEGER) AS label
+           FROM (SELECT DISTINCT Segmentation FROM customers))
+SELECT c.ID, c.Segmentation, d.label FROM customers c JOIN dict d USING (Segmentation)"""
+
+_NUM = (r"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        r"THEN CAST(trim({c}) AS DOUBLE) "
+        r"WHEN regexp_full_match(lower(trim({c})), '[+-]?(inf|infinity)') "
+        r"THEN CASE WHEN starts_with(trim({c}), '-') THEN '-inf'::DOUBLE ELSE 'inf'::DOUBLE END END")
+
+COERCED_NUMERICS_SQL = CLEAN_CUSTOMERS_CTE + f"""
+SELECT ID, {_NUM.format(c='Age')} AS Age, {_NUM.format(c='Work_Experience')} AS Work_Experience,
+  {_NUM.format(c='Family_Size')} AS Family_Size
+FROM customers"""
+
+NUMERIC_STATS_SQL = f"""
+WITH nums AS ({COERCED_NUMERICS_SQL}),
+long AS (
+  SELECT 'Age' AS "column", Age AS x FROM nums
+  UNION ALL SELECT 'Work_Experience', Work_Experience FROM nums
+  UNION ALL SELECT 'Family_Size', Family_Size FROM nums),
+med AS (
+  SELECT "column", coalesce(median(x) FILTER (WHERE isfinite(x)), 0) AS median
+  FROM long GROUP BY "column"),
+imp AS (
+  SELECT l."column", m.median, CASE WHEN l.x IS NULL THEN m.median WHEN isfinite(l.x) THEN l.x END AS v
+  FROM long l JOIN med m USING ("column"))
+SELECT "column", any_value(median) AS median, coalesce(avg(v), 0) AS mean,
+  CASE WHEN stddev_pop(v) IS NULL OR stddev_pop(v) = 0 OR NOT isfinite(stddev_pop(v)) THEN 1
+       ELSE stddev_pop(v) END AS std
+FROM imp GROUP BY "column"
+"""
+
+CATEGORY_LEVELS_SQL = CLEAN_CUSTOMERS_CTE + """
+, vals AS (
+  SELECT 'Profession' AS "column", coalesce(Profession, 'Missing') AS v FROM customers
+  UNION ALL SELECT 'Var_1', coalesce(Var_1, 'Missing') FROM customers),
+lv AS (SELECT "column", list_sort(list(DISTINCT v)) AS levels FROM vals GROUP BY "column")
+SELECT "column", CASE WHEN list_contains(levels, 'Missing') THEN levels
+                      ELSE list_append(levels, 'Missing') END AS levels
+FROM lv"""
