@@ -8,8 +8,9 @@ miss probability.  What survives is confirmed on the full shingle sets.
 
 Within a band's bucket every member is compared with the lowest one, not with
 all others.  Buckets whose members then still belong to several components are
-compared across these components, in tiles of bounded size, so no link is lost
-and a large group of copies never costs the square of its size.
+compared across these components, in tiles of bounded size, until their links have
+joined them, so no component is missed and a large group of copies does not
+produce the square of its size in pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from sparkclassify.sources.tables import read_table
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 BATCH = 32
-TILE_ROWS = 2048
+TILE_ROWS, REMEMBERED_SETS = 1024, 512
 #: Up to so many ids are sent to every executor, to drop texts without a partner before they are shuffled.
 MOST_SENT_IDS = 2_000_000
 
@@ -185,32 +186,45 @@ def _confirm(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -
             .select("a", "b", "left", "right").mapInArrow(confirm, "a long, b long"))
 
 
-def _pairs_across(members: DataFrame, length: int, limits: list[int]) -> DataFrame:
-    """Plausible pairs of different components within a bucket.
+def _links_across(members: DataFrame, length: int, limits: list[int], width: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all components which have a link within a bucket.
 
-    ``members`` has ``bucket``, ``component``, ``doc_id`` and ``signature``.  A bucket
-    is cut into tiles of a bounded number of rows, and each pair of tiles is one group.
+    ``members`` has ``bucket``, ``component``, ``doc_id``, ``signature`` and ``text``.
+    A bucket is cut into tiles of a bounded number of rows, and each pair of tiles is
+    one group.  Once a link has joined two components, the group skips their other
+    pairs, so it returns fewer links than it has rows.
     """
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     dealt = (members.join(sizes, "bucket").withColumn("own", own).withColumn("other", other)
-             .select("bucket", "component", "doc_id", "signature", "own",
+             .select("bucket", "component", "doc_id", "signature", "text", "own",
                      F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
 
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         _, one, two = key
-        table, component = _signatures(group["signature"], length), group["component"].to_numpy()
-        doc_id, first, second = group["doc_id"].to_numpy(), group["own"] == one, group["own"] == two
-        candidates = np.flatnonzero(second)
-        found = []
-        for i in np.flatnonzero(first):
+        table, component = _signatures(group["signature"], length), group["component"].to_numpy().copy()
+        doc_id, texts = group["doc_id"].to_numpy(), group["text"].to_numpy()
+        candidates, found, sets = np.flatnonzero(group["own"] == two), [], {}
+        for i in np.flatnonzero(group["own"] == one):
             js = candidates[(component[candidates] != component[i]) & ((candidates > i) | (one != two))]
+            if not len(js):
+                continue
             js = js[plausible(np.broadcast_to(table[i], (len(js), length)), table[js], limits)]
-            found.append(np.stack([np.minimum(doc_id[i], doc_id[js]), np.maximum(doc_id[i], doc_id[js])], 1))
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
-
-    return dealt.groupBy("bucket", "one", "two").applyInPandas(compare, "a long, b long").distinct()
+            mine = shingles(texts[i], width) if len(js) else set()
+            for j in js:
+                if component[j] == component[i]:
+                    continue
+                if j not in sets:
+                    if len(sets) >= REMEMBERED_SETS:
+                        sets.clear()
+                    sets[j] = shingles(texts[j], width)
+                if similar(mine, sets[j], percent):
+                    component[component == component[j]] = component[i]
+                    found.append((doc_id[i], doc_id[j]))
+        return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
+
+    return dealt.groupBy("bucket", "one", "two").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-4) -> DataFrame:
@@ -247,9 +261,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, mis
               .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low <> high").select("bucket")
-    apart = placed.join(split, "bucket").join(classes, "doc_id")
-    across = _pairs_across(apart, length, limits).join(starred, ["a", "b"], "left_anti").checkpoint()
-    more = _confirm(across, documents, width, percent)
+    apart = placed.join(split, "bucket").join(classes, "doc_id").join(documents, "doc_id")
+    more = _links_across(apart, length, limits, width, percent).distinct()
     components = connected_components(links.union(more)).withColumnRenamed("node", "class_id")
 
     placed = lowest.join(components, "class_id", "left").select(
