@@ -165,7 +165,7 @@ def node_features(node: Node) -> list[str]:
 def bond(node: Node) -> str:
     """The kind of tie to the parent: elements with a purpose differ from it more often."""
     return node.tag if node.tag in ("article", "aside", "footer", "form", "header", "main", "nav") else \
-        "named" if node.names else "plain"
+        f"names {node.names[0]}" if node.names else "plain"
 
 
 @dataclass(frozen=True)

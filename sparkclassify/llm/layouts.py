@@ -3,7 +3,7 @@
 ``data-main`` marks an element that belongs to the article, ``data-other`` one
 that does not though it lies inside.  ``{p}`` stands for a paragraph, ``{s}`` for
 a few words and ``{a}`` for a link; a class such as ``menu|nav|tabs`` takes one of
-the names.
+the names.  Headlines vary in level, and paragraphs in length.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ LAYOUTS = (
     <form><p>{s}</p><label>{s}</label></form><footer>{s}</footer>""",
     """<div><div>{a} {a} {a} {a}</div><div data-main><h1>{s}</h1><div>{p}</div><div>{p}</div><div>{p}</div></div>
     <div class="newsletter|subscribe|signup"><p>{p}</p></div><div>{a} {a} {a}</div><div class="copyright|legal">{s}</div></div>""",
+    """<div class="top|nav"><a href="/">{s}</a> {a}</div><div class="post|content|article" data-main><h1>{s}</h1><p>{p}</p><p>{p}</p></div>
+    <div class="comments|replies"><p>{p}</p><p>{s}</p></div>""",
+    """<h1 data-main>{s}</h1><p data-main>{p}</p><p data-main>{p}</p><p data-main>{p}</p>""",
     """<section role="banner"><p>{s}</p></section><section role="main"><div data-main><h1>{s}</h1><p>{p}</p><pre>{p}</pre>
     <p>{p}</p><p>{s}</p></div><div class="share|social|tags" data-other>{a} {a}</div></section>
     <section role="complementary"><p>{p}</p></section><section class="popup|modal|alert"><p>{p}</p></section>""",
@@ -43,9 +46,10 @@ def labelled_pages(copies: int = 12, seed: int = 3) -> list[str]:
         found = ["".join(rng.choices("abdegilmnorstu", k=rng.randint(2, 9))) for _ in range(rng.randint(least, most))]
         return " ".join(w + ("," if rng.random() < 0.08 else "") for w in found).capitalize()
 
-    fill = {"{p}": lambda: words(6, 90) + ".", "{s}": lambda: words(1, 9), "{a}": lambda: f'<a href="/">{words(1, 3)}</a>'}
+    fill = {"{p}": lambda: words(6, rng.choice([15, 40, 90])) + ".", "{s}": lambda: words(1, 9), "{a}": lambda: f'<a href="/">{words(1, 3)}</a>'}
     pages = []
     for layout in LAYOUTS * copies:
         named = re.sub(r'"([\w-]+(?:\|[\w-]+)+)"', lambda m: f'"{rng.choice(m[1].split("|"))}"', layout)
+        named = re.sub(r"(</?)h1", rf"\1{rng.choice(['h1', 'h1', 'h2', 'h3'])}", named)
         pages.append("<body>" + re.sub(r"\{[psa]\}", lambda m: fill[m[0]](), named) + "</body>")
     return pages
