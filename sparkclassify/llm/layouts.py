@@ -31,7 +31,6 @@ LAYOUTS = (
     <div class="newsletter|subscribe|signup"><p>{p}</p></div><div>{a} {a} {a}</div><div class="copyright|legal">{s}</div></div>""",
     """<div class="top|nav"><a href="/">{s}</a> {a}</div><div class="post|content|article" data-main><h1>{s}</h1><p>{p}</p><p>{p}</p></div>
     <div class="comments|replies"><p>{p}</p><p>{s}</p></div>""",
-    """<h1 data-main>{s}</h1><p data-main>{p}</p><p data-main>{p}</p><p data-main>{p}</p>""",
     """<section role="banner"><p>{s}</p></section><section role="main"><div data-main><h1>{s}</h1><p>{p}</p><pre>{p}</pre>
     <p>{p}</p><p>{s}</p></div><div class="share|social|tags" data-other>{a} {a}</div></section>
     <section role="complementary"><p>{p}</p></section><section class="popup|modal|alert"><p>{p}</p></section>""",
