@@ -234,8 +234,8 @@ def test_boosting_first_split_matches_brute_force(spark):
     df = spark.createDataFrame([(list(map(float, a)), int(b)) for a, b in zip(x, y)],
                                "features array<double>, label int").repartition(3)
     th = bt.bin_thresholds(df, dim=3)
-    job = bt.BoostingJob(df, ["a", "b"], [(bt.BoostParams(max_depth=1, n_estimators=1), -1)], th)
-    tree = job.fit()[0].trees[0][0]
+    found = bt.boost(bt.bin_rows(df, th), ["a", "b"], bt.BoostParams(max_depth=1, n_estimators=1), th)
+    tree = found.models[0].trees[0][0]
     bins = bt.to_bins(x, th)
     g, h = 0.5 - (y == 0), np.full(200, 0.5)
     best = None
@@ -251,3 +251,51 @@ def test_boosting_first_split_matches_brute_force(spark):
     assert (tree.feature[0], tree.threshold_bin[0]) == best[1:]
     left = bins[:, best[1]] <= best[2]
     assert math.isclose(tree.value[1], -0.3 * g[left].sum() / (h[left].sum() + 1))
+
+
+def _grown(bins, g, h, params, depth):
+    """Leaf value of every row of one tree, grown node by node."""
+    def score(rows):
+        soft = np.sign(g[rows].sum()) * max(abs(g[rows].sum()) - params.reg_alpha, 0)
+        return soft ** 2 / (h[rows].sum() + params.reg_lambda), -params.learning_rate * soft / (h[rows].sum() + params.reg_lambda)
+
+    out = np.zeros(len(g))
+
+    def grow(rows, left_levels):
+        best = None
+        for f in range(bins.shape[1]) if left_levels else ():
+            for b in range(bins[:, f].max()):
+                low, high = rows[bins[rows, f] <= b], rows[bins[rows, f] > b]
+                if min(h[low].sum(), h[high].sum()) >= params.min_child_weight:
+                    gain = score(low)[0] + score(high)[0] - score(rows)[0]
+                    if gain > 1e-12 and (best is None or gain > best[0] + 1e-12):
+                        best = gain, low, high
+        if best is None:
+            out[rows] = score(rows)[1]
+        else:
+            grow(best[1], left_levels - 1), grow(best[2], left_levels - 1)
+
+    grow(np.arange(len(g)), depth)
+    return out
+
+
+def test_boosting_matches_a_direct_implementation_over_levels_and_rounds(spark):
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 6, size=(240, 3)).astype(float)
+    y = ((x[:, 0] + x[:, 1]) % 3).astype(int)
+    df = spark.createDataFrame([(a.tolist(), int(b), i % 3) for i, (a, b) in enumerate(zip(x, y))],
+                               "features array<double>, label int, fold int")
+    th = bt.bin_thresholds(df, dim=3)
+    params = bt.BoostParams(max_depth=3, n_estimators=4, reg_alpha=0.2, min_child_weight=2)
+    rows = bt.bin_rows(df, th, fold="fold")
+    for spread in (rows, rows.repartition(3).checkpoint()):
+        found = bt.boost(spread, ["a", "b", "c"], params, th, held_out=[-1, 1], report_at=[4])
+        bins, margins = bt.to_bins(x, th), np.zeros((240, 3))
+        for _ in range(4):
+            p = np.exp(margins) / np.exp(margins).sum(1, keepdims=True)
+            for k in range(3):
+                margins[:, k] += _grown(bins, p[:, k] - (y == k), 2 * p[:, k] * (1 - p[:, k]), params, 3)
+        assert np.allclose(found.models[0].margins(bins), margins)
+        held = np.arange(240) % 3 == 1
+        right = (found.models[1].margins(bins[held]).argmax(1) == y[held]).sum()
+        assert found.held_out[4] == [(0, 0), (right, 80)]
