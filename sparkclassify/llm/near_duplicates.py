@@ -6,11 +6,12 @@ signatures are compared in batches, and after each batch the pair is dropped
 when the posterior probability that it is similar enough falls below a chosen
 miss probability.  What survives is confirmed on the full shingle sets.
 
-Within a band's bucket every member is compared with the lowest one, not with
-all others.  Buckets whose members then still belong to several components are
-compared across these components, in tiles of bounded size, until their links have
-joined them, so no component is missed and a large group of copies does not
-produce the square of its size in pairs.
+A document is first compared with the lowest one it shares a bucket with, not with
+all others.  In buckets whose members then still belong to several components,
+one member at a time is drawn and compared with those outside its component.  What
+stays apart is compared in full across the components, in tiles of bounded size, so
+no component is missed and a large group of copies does not produce the square of
+its size in pairs.
 """
 
 from __future__ import annotations
@@ -35,10 +36,12 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 BATCH = 32
 TILE_ROWS, REMEMBERED_SETS = 1024, 512
+#: Times that each bucket draws a member before its components are compared in full.
+DRAWS = 2
 #: Up to so many ids are sent to every executor, to drop texts without a partner before they are shuffled.
 MOST_SENT_IDS = 2_000_000
 
-SIGNED = "doc_id long, n_shingles long, set_id binary, signature binary"
+SIGNED = "doc_id long, n_shingles long, set_id binary, buckets array<long>, signature binary"
 
 
 def shingles(text: str | None, width: int) -> set[str]:
@@ -66,20 +69,30 @@ def band_plan(percent: int, miss: float = 1e-4, rows: int = 6) -> tuple[int, int
 
 def _permutations(length: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(12345)
-    return (rng.integers(1, 1 << 32, length, dtype=np.uint64) | np.uint64(1),
-            rng.integers(0, 1 << 61, length, dtype=np.uint64))
+    return (rng.integers(1, 1 << 32, length, dtype=np.uint32) | np.uint32(1),
+            rng.integers(0, 1 << 32, length, dtype=np.uint32))
 
 
 def minhash(found: set[str], permutations: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Signature of a non-empty set, one 32-bit value for each permutation."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)).astype(np.uint32)
     factors, offsets = permutations
-    least = np.full(len(factors), ~np.uint64(0))
-    for part in range(0, len(hashes), 4096):
-        mixed = hashes[part:part + 4096, None] * factors + offsets
-        mixed ^= mixed >> np.uint64(29)
+    least = np.full(len(factors), ~np.uint32(0))
+    for part in range(0, len(hashes), 256):
+        mixed = hashes[part:part + 256, None] * factors
+        mixed += offsets
         np.minimum(least, mixed.min(0), out=least)
-    return (least * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype("<u4")
+    return least * np.uint32(0x9E3779B1)
+
+
+def band_hashes(values: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One number for each band of a signature; equal bands have equal numbers."""
+    table = values[:bands * rows].reshape(bands, rows).astype(np.uint64)
+    out = np.arange(bands, dtype=np.uint64)
+    for r in range(rows):
+        out = (out ^ table[:, r]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out.astype(np.int64)
 
 
 def least_matches(batches: int, percent: int, miss: float) -> list[int]:
@@ -114,45 +127,35 @@ def plausible(a: np.ndarray, b: np.ndarray, limits: list[int]) -> np.ndarray:
 
 def _signatures(column: pa.Array | pd.Series, length: int) -> np.ndarray:
     values = column.to_pylist() if isinstance(column, pa.Array) else list(column)
-    return np.frombuffer(b"".join(values), "<u4").reshape(-1, length)
+    return np.frombuffer(b"".join(values), np.uint8).reshape(-1, length)
+
 
+def sign_documents(documents: DataFrame, width: int, bands: int, rows: int, length: int) -> DataFrame:
+    """Set size, a digest of the shingle set, the band hashes and the signature of each document.
 
-def sign_documents(documents: DataFrame, width: int, length: int) -> DataFrame:
-    """Set size, a digest of the shingle set, and the MinHash signature of each document."""
+    Of each signature value only the highest byte is stored.  Different values then
+    agree once in 256 times, which can keep a pair for confirmation but never drop one.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         permutations = _permutations(length)
         for batch in batches:
-            sizes, sets, signatures = [], [], []
+            sizes, sets, buckets, signatures = [], [], [], []
             for text in batch["text"]:
                 found = shingles(text.as_py(), width)
                 sizes.append(len(found))
                 sets.append(hashlib.blake2b("\n".join(sorted(found)).encode("utf-8", "surrogatepass"),
                                             digest_size=16).digest() if found else None)
-                signatures.append(minhash(found, permutations).tobytes() if found else None)
+                values = minhash(found, permutations) if found else None
+                buckets.append(band_hashes(values, bands, rows) if found else None)
+                signatures.append((values >> np.uint32(24)).astype(np.uint8).tobytes() if found else None)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
-                "set_id": pa.array(sets, pa.binary()), "signature": pa.array(signatures, pa.binary())})
+                "set_id": pa.array(sets, pa.binary()), "buckets": pa.array(buckets, pa.list_(pa.int64())),
+                "signature": pa.array(signatures, pa.binary())})
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, SIGNED)
 
 
-def _buckets(classes: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``doc_id`` and ``bucket`` for every band of a signature."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = np.stack([np.frombuffer(s, "<u4")[:bands * rows] for s in batch["signature"].to_pylist()]) \
-                if batch.num_rows else np.zeros((0, bands * rows), "<u4")
-            value = np.tile(np.arange(bands, dtype=np.uint64), (len(table), 1))
-            for r in range(rows):
-                value = (value ^ table[:, r::rows]) * np.uint64(0x9E3779B97F4A7C15)
-                value ^= value >> np.uint64(32)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(np.repeat(batch["doc_id"].to_numpy(), bands)),
-                "bucket": pa.array(value.astype(np.int64).ravel())})
-
-    return classes.select("doc_id", "signature").mapInArrow(cut, "doc_id long, bucket long")
-
-
 def _check_signatures(pairs: DataFrame, classes: DataFrame, length: int, limits: list[int]) -> DataFrame:
     """The pairs (a, b) whose signatures leave them plausible."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,18 +189,43 @@ def _confirm(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -
             .select("a", "b", "left", "right").mapInArrow(confirm, "a long, b long"))
 
 
+def _place(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``bucket``, ``doc_id`` and ``component`` of the members of buckets that hold several components."""
+    placed = (members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low <> high").select("bucket")
+    return placed.join(split, "bucket")
+
+
+def _drawn_pairs(placed: DataFrame, draw: int) -> DataFrame:
+    """Pairs (a, b) of one member drawn from each bucket and those outside its component."""
+    order = F.xxhash64("doc_id", "bucket", F.lit(draw))
+    drawn = placed.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "component"), order).alias("drawn"))
+    return (placed.join(drawn, "bucket").where("component <> drawn.component")
+            .select(F.least("doc_id", "drawn.doc_id").alias("a"), F.greatest("doc_id", "drawn.doc_id").alias("b"))
+            .distinct())
+
+
 def _links_across(members: DataFrame, length: int, limits: list[int], width: int, percent: int) -> DataFrame:
     """Links (a, b) that join all components which have a link within a bucket.
 
     ``members`` has ``bucket``, ``component``, ``doc_id``, ``signature`` and ``text``.
     A bucket is cut into tiles of a bounded number of rows, and each pair of tiles is
-    one group.  Once a link has joined two components, the group skips their other
-    pairs, so it returns fewer links than it has rows.
+    one group.  Members of the bucket's largest component only meet those of others.
+    Once a link has joined two components, the group skips their other pairs, so it
+    returns fewer links than it has rows.
     """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    dealt = (members.join(sizes, "bucket").withColumn("own", own).withColumn("other", other)
+    held = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    sizes = held.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.ceil(F.max("n") / TILE_ROWS).cast("int").alias("inner"),
+        F.ceil((F.sum("n") - F.max("n")) / TILE_ROWS).cast("int").alias("outer"))
+    inside, number = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
+    own = F.when(inside, F.col("outer") + F.pmod(number, F.col("inner"))).otherwise(F.pmod(number, F.col("outer")))
+    tiles = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
+    dealt = (members.join(sizes, "bucket").withColumn("own", own.cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
              .select("bucket", "component", "doc_id", "signature", "text", "own",
                      F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
 
@@ -243,27 +271,28 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, mis
     bands, rows = band_plan(percent, miss)
     length = -(-bands * rows // BATCH) * BATCH
     limits = least_matches(length // BATCH, percent, miss / 10)
-    signed = sign_documents(documents, width, length).checkpoint()
+    signed = sign_documents(documents, width, bands, rows, length).checkpoint()
     named = signed.where("doc_id IS NOT NULL AND set_id IS NOT NULL")
     lowest = named.groupBy("set_id").agg(F.min("doc_id").alias("class_id"))
     classes = named.join(lowest, "set_id").where("doc_id = class_id") \
-        .dropDuplicates(["set_id"]).select("doc_id", "signature")
-    buckets = _buckets(classes, bands, rows)
+        .dropDuplicates(["set_id"]).select("doc_id", "buckets", "signature").checkpoint()
+    buckets = classes.select("doc_id", F.explode("buckets").alias("bucket"))
+    classes = classes.drop("buckets")
     shared = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n"))
               .where("n > 1").select("bucket", "lowest"))
     members = buckets.join(shared, "bucket").checkpoint()
-    starred = members.where("doc_id <> lowest").select(F.col("lowest").alias("a"), F.col("doc_id").alias("b")).distinct()
-    plausible_pairs = _check_signatures(starred, classes, length, limits).checkpoint()
-    links = _confirm(plausible_pairs, documents, width, percent).checkpoint()
-    components = connected_components(links)
 
-    placed = (members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low <> high").select("bucket")
-    apart = placed.join(split, "bucket").join(classes, "doc_id").join(documents, "doc_id")
-    more = _links_across(apart, length, limits, width, percent).distinct()
-    components = connected_components(links.union(more)).withColumnRenamed("node", "class_id")
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return _confirm(_check_signatures(pairs, classes, length, limits).checkpoint(), documents, width, percent)
+
+    starred = members.groupBy(F.col("doc_id").alias("b")).agg(F.min("lowest").alias("a")).where("a <> b")
+    components = connected_components(confirmed(starred.select("a", "b")))
+    for draw in range(DRAWS):
+        found = confirmed(_drawn_pairs(_place(members, components).checkpoint(), draw))
+        components = connected_components(components.toDF("a", "b").union(found))
+    apart = _place(members, components).join(classes, "doc_id").join(documents, "doc_id")
+    found = _links_across(apart, length, limits, width, percent)
+    components = connected_components(components.toDF("a", "b").union(found)).withColumnRenamed("node", "class_id")
 
     placed = lowest.join(components, "class_id", "left").select(
         "set_id", F.coalesce("component", "class_id").alias("component"))
