@@ -1,15 +1,16 @@
 """The model registry: versioned model folders plus a manifest table.
 
 The manifest is a Parquet folder with one file per registered version
-(``version=<version>.parquet``).  A version's model is written first, then
-its manifest file is written under a temporary name and renamed into place,
-so readers never see a row whose model is missing, and a retried append
-rewrites the same file instead of adding a second row.
+(``version=<version>.parquet``).  A version's model is written first, then its
+manifest file; both are written to a staging folder and renamed into place.
+Readers never see a row whose model is missing or incomplete, and a
+registration that was stopped halfway can be retried.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,14 +69,11 @@ def loaded_models(manifest: DataFrame) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the Hadoop file system of ``path`` has it."""
+    """Whether the Hadoop file system of ``path`` has it; storage errors are raised."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    try:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(conf).exists(p))
-    except Exception:
-        return False
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
 
 
 def read_manifest(spark: SparkSession, registry_root: str) -> DataFrame:
@@ -93,18 +91,23 @@ def _rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(s.getFileSystem(conf).rename(s, d))
 
 
-def append_manifest_row(spark: SparkSession, registry_root: str, row: dict) -> None:
-    """Write one manifest row as its own file, atomically renamed into place."""
+def append_manifest_row(spark: SparkSession, registry_root: str, row: dict) -> bool:
+    """Write one manifest row as its own file, atomically renamed into place.
+
+    Returns False, and changes nothing, if the version already has a row.
+    """
     folder = f"{registry_root.rstrip('/')}/manifest"
     final = f"{folder}/version={row['version']}.parquet"
-    staging = f"{registry_root.rstrip('/')}/_staging/{row['version']}"
+    staging = _staging(registry_root)
     df = spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1)
-    df.write.mode("overwrite").parquet(staging)
+    df.write.parquet(staging)
     part = [f for f in _list(spark, staging) if f.rsplit("/", 1)[-1].startswith("part-")][0]
     _mkdirs(spark, folder)
-    if path_exists(spark, final):
-        return
-    _rename(spark, part, final)
+    return not path_exists(spark, final) and _rename(spark, part, final)
+
+
+def _staging(registry_root: str) -> str:
+    return f"{registry_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
 
 
 def _list(spark: SparkSession, folder: str) -> list[str]:
@@ -125,8 +128,10 @@ def register_version(spark: SparkSession, registry_root: str, prefix: str,
                      saved_at: dt.datetime, fields: dict, write_model) -> dict:
     """Save a model under a new timestamped version and append its manifest row.
 
-    ``write_model(path)`` writes the model; it runs before the manifest row
-    is added.  An existing version is refused and the manifest left as is.
+    ``write_model(path)`` writes the model to a new staging folder, which is then
+    renamed to the version's own.  If an attempt for the same prefix and save time
+    stopped between model and manifest row, its complete model is kept and only the
+    row is added.  An existing version is refused and the manifest left as is.
     Returns the attempt: prefix, version, path, created_at and status.
     """
     version = version_name(prefix, saved_at)
@@ -137,7 +142,11 @@ def register_version(spark: SparkSession, registry_root: str, prefix: str,
     attempt = {"prefix": prefix, "version": version, "path": path, "created_at": created}
     if existing.limit(1).count() > 0:
         return {**attempt, "status": "refused"}
-    write_model(path)
+    if not path_exists(spark, path):
+        staging = _staging(registry_root)
+        write_model(staging)
+        if not _rename(spark, staging, path):
+            raise OSError(f"could not move the model to {path}")
     row = {"version": version, "prefix": prefix, "path": path, "created_at": created,
            "algorithm": fields.get("algorithm"), "target_name": fields.get("target_name"),
            "feature_columns": list(fields.get("feature_columns") or []),
@@ -148,5 +157,5 @@ def register_version(spark: SparkSession, registry_root: str, prefix: str,
            "cv_n_splits": fields.get("cv_n_splits"), "scoring": fields.get("scoring"),
            "metadata": [{"key": k, "value": str(v)}
                         for k, v in sorted((fields.get("metadata") or {}).items())]}
-    append_manifest_row(spark, registry_root, row)
-    return {**attempt, "status": "registered"}
+    added = append_manifest_row(spark, registry_root, row)
+    return {**attempt, "status": "registered" if added else "refused"}
