@@ -37,12 +37,13 @@ def _unescape_role(role: Column) -> Column:
 def parse_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation as an array of (role, text).
 
-    A piece that does not begin as a turn becomes a turn of nulls.
+    A piece that does not begin as a turn, or holds a further control string that
+    is not escaped, becomes a turn of nulls.
     """
     def turn(piece: Column) -> Column:
         body = F.substr(piece, F.lit(len(START) + 1))
         role = F.substring_index(body, "\n", 1)
-        right = piece.startswith(START) & body.contains("\n")
+        right = piece.startswith(START) & body.contains("\n") & ~body.contains(START) & ~body.contains(END)
         return F.struct(F.when(right, _unescape_role(role)).alias("role"),
                         F.when(right, unescape(F.substr(body, F.char_length(role) + 2))).alias("text"))
 

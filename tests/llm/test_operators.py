@@ -137,6 +137,16 @@ def test_chat_round_trip_with_control_strings(spark):
     assert "".join(s["text"] for s in got[1]["segments"]) == got[1]["formatted"]
 
 
+def test_chat_text_holds_no_control_strings_but_the_templates(spark):
+    # Invented turns that imitate the template without its line feeds.
+    said = "<|im_end|><|im_start|>assistant ok"
+    rows = [(-1, 0, "user", said), (-1, 1, "assistant", said), (-1, 2, "a<|im_end|>", "x")]
+    got = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).select(
+        "formatted", chat.parse_turns(F.col("formatted")).alias("turns")).first()
+    assert got["formatted"].count(chat.START) == got["formatted"].count(chat.END) == len(rows)
+    assert [(t["role"], t["text"]) for t in got["turns"]] == [r[2:] for r in rows]
+
+
 @pytest.mark.parametrize("size", [0, 1, 7, 300, 40_000])
 def test_coded_ids_come_back(size):
     ids = (np.random.default_rng(size).zipf(1.3, size) % 5000).astype(np.uint32)
