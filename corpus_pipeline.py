@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkclassify.llm.decontamination import leaked_passages
-from sparkclassify.llm.mixing import copies, cycle_weights, keyed_documents, plan_mixture, sampling_key
+from sparkclassify.llm.mixing import copies, cycle_weights, keyed_documents, plan_mixture
 from sparkclassify.llm.near_duplicates import near_duplicates
 from sparkclassify.llm.token_files import read_token_files, write_token_files
 from sparkclassify.llm.toxicity import assess_text, fit_toxicity, labelled_sample
@@ -46,12 +46,12 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as the mixture takes them, by source weights 5, 2 and 1 in turn."""
-    seed = 7
-    plan = plan_mixture(keyed_documents(docs, None, seed), cycle_weights(5, 2, 1))
-    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("of"),
-                       sampling_key(F.col("doc_id"), F.lit(1.0), seed).alias("key"))
-    mixed = rows.join(F.broadcast(plan), F.expr("of <=> source"))
+    """The documents as often as the mixture takes them, better ones first, by source weights 5, 2 and 1 in turn."""
+    keyed = keyed_documents(docs, read_table(spark, sf_dir, "labels"), seed=7)
+    plan = plan_mixture(keyed, cycle_weights(5, 2, 1))
+    keys = keyed.select(F.col("doc_id").alias("of_doc"), "key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("of"))
+    mixed = rows.join(keys, F.expr("id <=> of_doc")).join(F.broadcast(plan), F.expr("of <=> source"))
     return mixed.select("row", F.explode(F.array_repeat(F.lit(0), copies(F.col("key"))))).select("row.*")
 
 

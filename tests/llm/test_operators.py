@@ -3,11 +3,13 @@
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkclassify.llm import (chat, context_coder, decontamination, extraction, layouts, mixing, near_duplicates,
                                secret_scan, toxicity, vectors, warc)
 from sparkclassify.llm.components import connected_components
@@ -121,6 +123,24 @@ def test_mixture_reaches_its_targets(spark):
     assert mixed.groupby("source", dropna=False)["target"].first().sum() == pytest.approx(mixed["size"].sum())
 
 
+def test_corpus_mixture_prefers_better_documents(spark, tmp_path):
+    rows = [(i, "one two three", "ab"[i % 2], 1.0) for i in range(2000)] + [(None, "x y", "a", 2.0), (None, "x", "b", 3.0), (4, "z", "b", 4.0)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    labels = spark.createDataFrame([(i, i // 2 % 2, 0) for i in range(2000)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert mixed.columns == docs.columns
+    got = Counter((r["doc_id"], r["source"], r["score"]) for r in mixed.collect())
+    keyed = mixing.keyed_documents(docs, labels, 7)
+    planned = mixing.mix_documents(keyed, mixing.plan_mixture(keyed, mixing.cycle_weights(5, 2, 1))).collect()
+    assert sum(got.values()) == sum(r["copies"] for r in planned)
+    taken = Counter()
+    for (i, source, _), n in got.items():
+        if source == "b" and i is not None:
+            taken[i // 2 % 2] += n
+    assert taken[1] > 2 * taken[0]
+
+
 def test_budget_is_reshared_beyond_caps():
     assert mixing.share_budget([10, 100, 100], [8, 1, 1], 210) == [30, 90, 90]
     assert mixing.share_budget([0, 5], [5, 1], 5) == [0, 5]
