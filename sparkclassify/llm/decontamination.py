@@ -3,8 +3,9 @@
 A seed is the hash of some of the words in a short window, at the positions a
 fixed mask keeps; the words it skips may differ.  Seeds of documents are joined
 with those of the benchmark.  Around each hit, document and item are aligned,
-and the passage counts as leaked when most of its words agree.  Everything is
-built-in column functions, and texts are never shuffled.
+and the words on both sides are compared.  The best passage around the hit
+counts as leaked when most of its words agree.  Everything is built-in column
+functions, and texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ WORD = r"[\p{L}\p{N}]+"
 MASKS = ((0, 1, 2, 5, 6), (0, 2, 3, 4, 7))
 PASSAGE_WORDS, LEAST_SHARE = 25, 0.8
 #: Seeds sent to every executor at once; a larger benchmark takes several passes over the documents.
-MOST_SENT_SEEDS = 1_000_000
+MOST_SENT_SEEDS = 500_000
 MOST_PARTITIONS = 1 << 20
+#: Compared words that one number holds, a bit each.
+BITS = 60
 
 
 def words_of(text: Column | str) -> Column:
@@ -62,24 +65,40 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, passage_words: i
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    length = F.least(F.lit(passage_words), F.size("words"))
-    first = F.greatest(F.lit(0), F.least(F.col("at") - passage_words // 2 + 3, F.size("words") - length))
+    reach = 2 * passage_words - 1
+    first = F.greatest(F.lit(0), F.col("at") - passage_words + 1)
     seeds = (_seeded(benchmark.select("item_id", F.col("text").alias("text")))
-             .select("item_id", "seed", F.slice("words", first + 1, length).alias("passage"),
-                     (F.col("at") - first).alias("lead")).checkpoint())
+             .select("item_id", "seed", F.slice("words", first + 1, F.lit(reach)).alias("around"),
+                     (F.col("at") - first).alias("lead"),
+                     F.least(F.lit(passage_words), F.size("words")).alias("length")).checkpoint())
     passes = max(1, math.ceil(seeds.count() / MOST_SENT_SEEDS))
     texts = _seeded(documents.select("doc_id", F.col("text").alias("text")))
 
     # Spelled out word by word: a lambda would take the join out of generated code, and each seed would copy its text.
-    same = sum((F.coalesce(F.get("passage", F.lit(i)) == F.get("words", F.col("at") - F.col("lead") + i), F.lit(False))
-                .cast("int") for i in range(passage_words)), F.lit(0))
+    def agreeing(start: int) -> Column:
+        """Which of the compared words from ``start`` on agree, as bits."""
+        return sum((F.when(F.get("around", F.lit(i)) == F.get("words", F.col("at") - F.col("lead") + i),
+                           F.lit(1 << (i - start))).otherwise(F.lit(0)).cast("long")
+                    for i in range(start, min(start + BITS, reach))), F.lit(0).cast("long"))
+
+    starts = range(0, reach, BITS)
+
+    def matches(window: int) -> Column:
+        """How many words agree among those whose bits are set in ``window``."""
+        return sum((F.bit_count(F.col(f"agree_{a}").bitwiseAND(F.lit(window >> a & (1 << BITS) - 1).cast("long")))
+                    for a in starts), F.lit(0))
+
+    passage = (1 << passage_words) - 1
     found = None
     for part in range(passes):
         sent = F.broadcast(seeds.where(F.pmod("seed", F.lit(passes)) == part))
-        leaks = (texts.join(sent, "seed").select("doc_id", "item_id", (same / F.size("passage")).alias("matched"))
-                 .where(F.col("matched") >= least_share))
-        found = leaks if found is None else found.unionByName(leaks)
-    return found.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"))
+        hits = (texts.join(sent, "seed")
+                .select("doc_id", "item_id", "length", *(agreeing(a).alias(f"agree_{a}") for a in starts))
+                .where(matches((1 << reach) - 1) / F.col("length") >= least_share))
+        found = hits if found is None else found.unionByName(hits)
+    best = F.array_max(F.array(*(matches(passage << i) for i in range(passage_words))))
+    return (found.groupBy("doc_id", "item_id").agg(F.max(best / F.col("length")).alias("matched"))
+            .where(F.col("matched") >= least_share))
 
 
 def leak_report(spark: SparkSession, root: str) -> DataFrame:

@@ -111,6 +111,21 @@ def test_leaks_tolerate_substitutions(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 10), (2, 10), (7, 10)}
 
 
+@pytest.mark.parametrize("size", [25, 40])
+def test_leaks_of_short_excerpts_match_brute_force(spark, size):
+    rng = random.Random(9)
+    item, rows, expected = words(rng, 59 + size), [], {}
+    for i in range(150):
+        start, changed = rng.randrange(len(item) - size + 1), rng.sample(range(size), size // 5 + i % 3)
+        part = [f"new{j}" if j in changed else w for j, w in enumerate(item[start:start + size])]
+        rows.append((i, " ".join(words(rng, 30) + part + words(rng, 30))))
+        if len(changed) <= size // 5:
+            expected[i] = 1 - len(changed) / size
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = decontamination.leaked_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark, size).collect()
+    assert {r["doc_id"]: r["matched"] for r in got} == pytest.approx(expected)
+
+
 def test_mixture_reaches_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(words(rng, rng.randint(0, 40))), rng.choice(["a", "b", "c", None]), 1.0) for i in range(1500)]
