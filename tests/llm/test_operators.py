@@ -3,6 +3,8 @@
 import itertools
 import math
 import random
+import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -74,6 +76,30 @@ def test_window_entropy_equals_direct_computation():
     assert {i for a, b in secret_scan.random_windows(text, alphabet, 3.0) for i in range(a, b)} == inside
 
 
+def test_random_keys_are_told_from_names_and_links():
+    # Keys drawn at random for the test; they open nothing.
+    rng, allowed = random.Random(10), re.compile("|".join(f"(?:{p})" for p in secret_scan.ALLOWED), re.IGNORECASE)
+    lower, both = string.ascii_lowercase, string.ascii_letters
+
+    def share(texts):
+        return sum(any(k == "entropy" for k, _, _ in secret_scan.find_secrets(t, allowed)) for t in texts) / len(texts)
+
+    for alphabet in (lower + string.digits, both + string.digits, both, "0123456789abcdef"):
+        for size in (16, 20, 24):
+            assert share(["".join(rng.choices(alphabet, k=size)) for _ in range(500)]) > (0.8 if size == 16 else 0.9)
+    names = "garden winter house service config parser element request handler default number index travel".split()
+    for join in ("-".join, "_".join, "/".join, "".join, lambda w: "".join(map(str.capitalize, w))):
+        assert share([join(rng.choices(names, k=4)) + "2023" for _ in range(500)]) < 0.02
+
+
+def test_allowed_parts_of_a_path_hide_no_key():
+    # An invented key.
+    key, allowed = "k9ZqP2xV7bN4mL8tR3wY1cF6", re.compile("|".join(f"(?:{p})" for p in secret_scan.ALLOWED), re.IGNORECASE)
+    for text in (f"example/{key}", f"{key}/placeholder", f"a/example/{key}/example"):
+        assert [text[a:b] for _, a, b in secret_scan.find_secrets(text, allowed)] == [key]
+    assert secret_scan.find_secrets(f"example{key}", allowed) == []
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(4)
     texts = {}
