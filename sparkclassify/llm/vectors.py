@@ -100,8 +100,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, confidenc
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest rows of every query.
 
     ``is_query`` selects queries by ``vec_id``; candidates are all rows of the same
-    size but the query's own id.  Equal scores rank by ``vec_id``.  ``confidence``
-    is the error bound in standard deviations.
+    size but the query's own id; repeated rows count once.  Equal scores rank by
+    ``vec_id``.  ``confidence`` is the error bound in standard deviations.
     """
     checkpoint_root(vectors.sparkSession)
     index = index_vectors(vectors).checkpoint()
@@ -120,7 +120,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, confidenc
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return search_tile(left, right, k, confidence)
+        # All copies of a row are in the same tile.
+        return search_tile(*(side.drop_duplicates(["vec_id", "vector"]) for side in (left, right)), k, confidence)
 
     keys = ("size", "tile", "block")
     found = queries.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(

@@ -248,6 +248,15 @@ def test_nearest_vectors_match_brute_force(spark):
         assert [found[q, k + 1] for k in range(6)] == order
 
 
+def test_repeated_vectors_take_no_places(spark):
+    table = np.random.default_rng(11).standard_normal((120, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(table)]
+    once, twice = (sorted(map(tuple, vectors.nearest_vectors(
+        spark.createDataFrame(r, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).collect()))
+        for r in (rows, rows + rows))
+    assert len(once) == 6 * 20 and twice == once
+
+
 def test_article_text_of_unseen_pages():
     model = extraction.fit_pages(layouts.labelled_pages())
     page = """<body><div class="top-nav"><a>Home</a> <a>News</a></div><div class="post"><h2>A title</h2><p>First &amp; <b>bold</b>
