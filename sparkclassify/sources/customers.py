@@ -13,6 +13,16 @@ CUSTOMER_FIELDS = [
 ]
 
 
+def distinct_customers(raw: DataFrame, id_col: str = "ID") -> DataFrame:
+    """One row for each id, labelled or not, with null tokens as null.
+
+    Rows sharing an id are copies of one exported row.
+    """
+    text = {name for name, kind in raw.dtypes if kind == "string"}
+    return raw.select(*[null_tokens_to_null(F.col(c)).alias(c) if c in text else F.col(c)
+                        for c in raw.columns]).dropDuplicates([id_col])
+
+
 def load_customer_table(raw: DataFrame, id_col: str = "ID",
                         target: str = "Segmentation",
                         observation: Observation | None = None) -> DataFrame:
@@ -28,11 +38,7 @@ def load_customer_table(raw: DataFrame, id_col: str = "ID",
         raise ValueError(f"target column {target!r} is missing from the input")
     if id_col not in raw.columns:
         raise ValueError(f"id column {id_col!r} is missing from the input")
-    cleaned = raw.select(*[
-        null_tokens_to_null(F.col(c)).alias(c)
-        if dict(raw.dtypes)[c] == "string" else F.col(c)
-        for c in raw.columns
-    ]).dropDuplicates([id_col])
+    cleaned = distinct_customers(raw, id_col)
     if observation is not None:
         cleaned = cleaned.observe(
             observation,
