@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkclassify.functions import png
+from sparkclassify.functions import jpeg, png
 from sparkclassify.operators.splits import uniform_draw
 
 OUT_ROWS = 64  # rows per emitted Arrow batch of pixel arrays
@@ -30,9 +30,19 @@ INFO_TYPE = T.StructType([T.StructField("height", T.IntegerType()),
                           T.StructField("channels", T.IntegerType())])
 
 
+def picture_info(data: bytes | None):
+    """(height, width, stored channels) of PNG or JPEG bytes, else None.  The bytes decide, not a file name."""
+    return (jpeg.jpeg_info if data and data.startswith(jpeg.SIGNATURE) else png.png_info)(data)
+
+
+def decode_picture(data: bytes | None):
+    """(height, width, stored channels, HxWx3 uint8 RGB) of PNG or JPEG bytes, else None."""
+    return (jpeg.decode_rgb if data and data.startswith(jpeg.SIGNATURE) else png.decode_rgb)(data)
+
+
 @F.pandas_udf(INFO_TYPE)
 def _info_udf(content: pd.Series) -> pd.DataFrame:
-    rows = [png.png_info(bytes(b)) if b is not None else None for b in content]
+    rows = [picture_info(bytes(b)) if b is not None else None for b in content]
     return pd.DataFrame({
         "height": pd.array([r[0] if r else None for r in rows], dtype="Int32"),
         "width": pd.array([r[1] if r else None for r in rows], dtype="Int32"),
@@ -97,7 +107,7 @@ def decode_images(df: DataFrame, content: str = "content", keep: list[str] | Non
             data = b.to_pydict()
             out = {k: [] for k in [*keep, "height", "width", "pixels"]}
             for i, raw in enumerate(data[content]):
-                got = png.decode_rgb(raw) if raw else None
+                got = decode_picture(raw) if raw else None
                 if got is None:
                     continue
                 h, w, _, rgb = got
