@@ -38,7 +38,8 @@ class TextEncoder:
     """Encodes texts as bytes of little-endian 32-bit ids, with an end id each.
 
     Byte-level BPE never merges across a space before a word, so each piece
-    between spaces is encoded once and remembered.
+    between spaces is encoded once and remembered.  Texts that hold one of the
+    tokenizer's added tokens are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -46,7 +47,7 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end = np.array([end_id], "<u4").tobytes()
         self.memo: dict[str, bytes] = {}
 
@@ -57,7 +58,7 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return self.end
-        if INSIDE_WHITE_SPACE.search(text):
+        if INSIDE_WHITE_SPACE.search(text) or any(t in text for t in self.added):
             return self._encode([text])[0] + self.end
         first, *rest = text.split(" ")
         new = list(set(rest).difference(self.memo))
@@ -132,9 +133,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 column = pa.Array.from_buffers(pa.large_binary(), len(lengths), [
                     None, pa.py_buffer(4 * np.concatenate([[0], ends])), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_pydict({
-                    "part": pa.array(np.full(len(lengths), batch["part"][row].as_py(), np.int32)),
-                    "block": pa.array(np.full(len(lengths), batch["block"][row].as_py(), np.int32)),
-                    "doc_id": batch["doc_ids"][row].values, "offset": pa.array(ends - lengths),
+                    "doc_id": batch["doc_ids"][row].values,
+                    "start": pa.array(ends - lengths + batch["before"][row].as_py()),
                     "ids": column.cast(pa.binary())})
 
     stored = spark.read.parquet(path)
@@ -144,10 +144,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                                .alias("before_part"))
     starts = (sizes.withColumn("before", F.sum("n").over(Window.partitionBy("part").orderBy("block")) - F.col("n"))
               .join(before_part, "part").select("part", "block", (F.col("before") + F.col("before_part")).alias("before")))
-    read = stored.select("part", "block", "doc_ids", "lengths", "data").mapInArrow(
-        documents, "part int, block int, doc_id long, offset long, ids binary")
-    return read.join(starts, ["part", "block"]).select(
-        "doc_id", (F.col("before") + F.col("offset")).alias("start"), "ids")
+    return stored.join(starts, ["part", "block"]).select("before", "doc_ids", "lengths", "data").mapInArrow(
+        documents, "doc_id long, start long, ids binary")
 
 
 def token_index(spark: SparkSession, root: str) -> DataFrame:
