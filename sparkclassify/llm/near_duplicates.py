@@ -22,7 +22,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -125,9 +124,8 @@ def plausible(a: np.ndarray, b: np.ndarray, limits: list[int]) -> np.ndarray:
     return out
 
 
-def _signatures(column: pa.Array | pd.Series, length: int) -> np.ndarray:
-    values = column.to_pylist() if isinstance(column, pa.Array) else list(column)
-    return np.frombuffer(b"".join(values), np.uint8).reshape(-1, length)
+def _signatures(column: pa.Array, length: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, length)
 
 
 def sign_documents(documents: DataFrame, width: int, bands: int, rows: int, length: int) -> DataFrame:
@@ -207,14 +205,15 @@ def _drawn_pairs(placed: DataFrame, draw: int) -> DataFrame:
             .distinct())
 
 
-def _links_across(members: DataFrame, length: int, limits: list[int], width: int, percent: int) -> DataFrame:
-    """Links (a, b) that join all components which have a link within a bucket.
+#: The columns that name a pair of tiles.
+TILE = ("bucket", "one", "two")
 
-    ``members`` has ``bucket``, ``component``, ``doc_id``, ``signature`` and ``text``.
-    A bucket is cut into tiles of a bounded number of rows, and each pair of tiles is
-    one group.  Members of the bucket's largest component only meet those of others.
-    Once a link has joined two components, the group skips their other pairs, so it
-    returns fewer links than it has rows.
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """The members of each bucket, dealt to pairs of tiles of a bounded number of rows.
+
+    A group has one ``bucket``, ``one`` and ``two``; ``own`` is the tile a row
+    belongs to.  Members of the bucket's largest component only meet those of others.
     """
     held = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     sizes = held.groupBy("bucket").agg(
@@ -224,35 +223,95 @@ def _links_across(members: DataFrame, length: int, limits: list[int], width: int
     inside, number = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
     own = F.when(inside, F.col("outer") + F.pmod(number, F.col("inner"))).otherwise(F.pmod(number, F.col("outer")))
     tiles = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
-    dealt = (members.join(sizes, "bucket").withColumn("own", own.cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-             .select("bucket", "component", "doc_id", "signature", "text", "own",
-                     F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
-
-    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        _, one, two = key
-        table, component = _signatures(group["signature"], length), group["component"].to_numpy().copy()
-        doc_id, texts = group["doc_id"].to_numpy(), group["text"].to_numpy()
-        candidates, found, sets = np.flatnonzero(group["own"] == two), [], {}
-        for i in np.flatnonzero(group["own"] == one):
-            js = candidates[(component[candidates] != component[i]) & ((candidates > i) | (one != two))]
-            if not len(js):
-                continue
-            js = js[plausible(np.broadcast_to(table[i], (len(js), length)), table[js], limits)]
-            mine = shingles(texts[i], width) if len(js) else set()
-            for j in js:
-                if component[j] == component[i]:
-                    continue
-                if j not in sets:
-                    if len(sets) >= REMEMBERED_SETS:
-                        sets.clear()
-                    sets[j] = shingles(texts[j], width)
-                if similar(mine, sets[j], percent):
-                    component[component == component[j]] = component[i]
-                    found.append((doc_id[i], doc_id[j]))
-        return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
-
-    return dealt.groupBy("bucket", "one", "two").applyInPandas(compare, "a long, b long")
+    return (members.join(sizes, "bucket").withColumn("own", own.cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+            .select(*members.columns, "own", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
+
+
+class _TilePair:
+    """The rows of one pair of tiles, as arrays."""
+
+    def __init__(self, rows: pa.RecordBatch, length: int):
+        self.rows, self.doc_id = rows, rows["doc_id"].to_numpy()
+        self.bucket, self.one, self.two = (rows[c][0].as_py() for c in TILE)
+        self.own, self.component = rows["own"].to_numpy(), rows["component"].to_numpy().copy()
+        self.signatures = _signatures(rows["signature"], length)
+        self.buckets = rows["buckets"].flatten().to_numpy().reshape(rows.num_rows, -1)
+
+    def partners(self, limits: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """Rows with those that their signatures may link them to in other components.
+
+        ``component`` may change on the way.  A pair that shares several buckets only
+        counts in the first one.
+        """
+        candidates = np.flatnonzero(self.own == self.two)
+        for i in np.flatnonzero(self.own == self.one):
+            js = candidates[(self.component[candidates] != self.component[i]) & ((candidates > i) | (self.one != self.two))]
+            if len(js):
+                js = js[self.buckets[i][(self.buckets[js] == self.buckets[i]).argmax(1)] == self.bucket]
+            if len(js):
+                js = js[plausible(np.broadcast_to(self.signatures[i], (len(js), self.signatures.shape[1])), self.signatures[js], limits)]
+            if len(js):
+                yield i, js
+
+
+def _tile_pairs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[_TilePair]:
+    """The pairs of tiles in a partition that is sorted by them; most are a few rows."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks().to_batches()[0]
+        keys = np.stack([held[c].to_numpy() for c in TILE], 1)
+        starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist()]
+        for start, end in zip(starts, starts[1:]):
+            yield _TilePair(held.slice(start, end - start), length)
+        held = held.slice(starts[-1])
+    if held:
+        yield _TilePair(held, length)
+
+
+def _with_partners(members: DataFrame, length: int, limits: list[int]) -> DataFrame:
+    """``bucket`` and ``doc_id`` of the members that a signature leaves a possible link to another component.
+
+    ``members`` has ``bucket``, ``component``, ``doc_id``, ``signature`` and ``buckets``.
+    """
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in _tile_pairs(batches, length):
+            found = {int(x) for i, js in pair.partners(limits) for x in (i, *js)}
+            if found:
+                yield pair.rows.select(["bucket", "doc_id"]).take(pa.array(sorted(found)))
+
+    return _tiles(members).repartition(*TILE).sortWithinPartitions(*TILE) \
+        .mapInArrow(screen, "bucket long, doc_id long").distinct()
+
+
+def _links_across(members: DataFrame, length: int, limits: list[int], width: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all components which have a link within a bucket.
+
+    ``members`` has ``text`` besides the columns that ``_with_partners`` takes.  Once
+    a link has joined two components, a pair of tiles skips their other pairs, so it
+    returns fewer links than it has rows.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in _tile_pairs(batches, length):
+            component, texts, found, sets = pair.component, pair.rows["text"], [], {}
+            for i, js in pair.partners(limits):
+                mine = shingles(texts[int(i)].as_py(), width)
+                for j in js.tolist():
+                    if component[j] == component[i]:
+                        continue
+                    if j not in sets:
+                        if len(sets) >= REMEMBERED_SETS:
+                            sets.clear()
+                        sets[j] = shingles(texts[j].as_py(), width)
+                    if similar(mine, sets[j], percent):
+                        component[component == component[j]] = component[i]
+                        found.append((pair.doc_id[i], pair.doc_id[j]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+
+    return _tiles(members).repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-4) -> DataFrame:
@@ -277,7 +336,6 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, mis
     classes = named.join(lowest, "set_id").where("doc_id = class_id") \
         .dropDuplicates(["set_id"]).select("doc_id", "buckets", "signature").checkpoint()
     buckets = classes.select("doc_id", F.explode("buckets").alias("bucket"))
-    classes = classes.drop("buckets")
     shared = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n"))
               .where("n > 1").select("bucket", "lowest"))
     members = buckets.join(shared, "bucket").checkpoint()
@@ -290,8 +348,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, mis
     for draw in range(DRAWS):
         found = confirmed(_drawn_pairs(_place(members, components).checkpoint(), draw))
         components = connected_components(components.toDF("a", "b").union(found))
-    apart = _place(members, components).join(classes, "doc_id").join(documents, "doc_id")
-    found = _links_across(apart, length, limits, width, percent)
+    apart = _place(members, components).join(classes, "doc_id").checkpoint()
+    # Few members have a possible link left, and only their texts are needed.
+    open_ = apart.join(_with_partners(apart, length, limits).checkpoint(), ["bucket", "doc_id"], "left_semi")
+    found = _links_across(open_.join(documents, "doc_id"), length, limits, width, percent)
     components = connected_components(components.toDF("a", "b").union(found)).withColumnRenamed("node", "class_id")
 
     placed = lowest.join(components, "class_id", "left").select(
