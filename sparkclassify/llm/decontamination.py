@@ -37,12 +37,14 @@ def words_of(text: Column | str) -> Column:
 def _seeded(table: DataFrame) -> DataFrame:
     """The rows of ``table``, which has ``text``, once for each seed, with its place ``at``.
 
-    ``text`` becomes ``words``.  Windows that leave the text have no seed.
+    ``text`` becomes ``words``, a hash for each word: all later work compares
+    numbers.  Windows that leave the text have no seed.
     """
     columns = [c for c in table.columns if c != "text"]
     # Merging no partitions, coalesce() keeps the optimizer from splitting the text again at every place.
-    words = table.select(*columns, words_of("text").alias("words")).coalesce(MOST_PARTITIONS)
-    placed = words.select("*", F.posexplode_outer("words").alias("at", "word"))
+    words = (table.select(*columns, F.transform(words_of("text"), lambda w: F.xxhash64(w)).alias("words"))
+             .coalesce(MOST_PARTITIONS))
+    placed = words.select("*", F.posexplode("words").alias("at", "word"))
 
     def seed(number: int, mask: tuple[int, ...]) -> Column:
         picked = [F.get("words", F.col("at") + offset) for offset in mask]
@@ -59,9 +61,13 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, passage_words: i
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  A leak is a passage of ``passage_words`` words, or a whole item that
     is shorter, of which at least ``least_share`` stand at the same places in the
-    document; case and punctuation don't count.  Items with fewer words than a
-    seed spans are no evidence and never match.  Rows that repeat an id are
-    judged together.
+    document; case and punctuation don't count.  Items with fewer than seven words,
+    which no seed fits, are no evidence and never match.  Whole items from seven
+    words on are always found unchanged; with a fifth of the words replaced, some
+    places leave no seed whole: 71 % of them in items of 7 words, 20 % of 10, at
+    most 9 % from 11 on, 2 % from 13 on and none in passages of 25.  Rows that repeat an
+    id are judged together.  Null and empty texts match nothing, an empty table on
+    either side gives no rows, and other columns are ignored.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -81,6 +82,9 @@ def parse_page(page: str) -> list[Node]:
     """The block elements of a page, parents first; broken markup is closed where it must end."""
     nodes = [Node(-1, "root", ())]
     open_: list[tuple[str, int]] = [("root", 0)]  # elements that are open, with the node they belong to
+    # Where each tag, and any block, stands among them: looking these up keeps deep, broken pages linear.
+    places: dict[str, list[int]] = defaultdict(list)
+    blocks: list[int] = []
     hidden = links = order = at = 0
     run: list[str] = []
 
@@ -97,8 +101,14 @@ def parse_page(page: str) -> list[Node]:
         for tag, _ in open_[index:]:
             hidden -= tag in HIDDEN
             links -= tag == "a"
+            places[tag].pop()
+            if tag in BLOCKS:
+                blocks.pop()
         del open_[index:]
 
+    def innermost(tags: Iterable[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=0)
+
     def say(text: str) -> None:
         if hidden or not text:
             return
@@ -120,7 +130,7 @@ def parse_page(page: str) -> list[Node]:
             continue
         tag, block = match[2].lower(), match[2].lower() in BLOCKS
         if match[1]:
-            index = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
+            index = innermost((tag,))
             if block and not hidden:
                 flush()
             if index:
@@ -132,12 +142,9 @@ def parse_page(page: str) -> list[Node]:
             continue
         if block and not hidden:
             flush()
-            for i in range(len(open_) - 1, 0, -1):
-                if open_[i][0] in ENDS.get(tag, ()) or open_[i][0] == "p":
-                    close(i)
-                    break
-                if open_[i][0] in LISTS or (open_[i][0] in BLOCKS and tag not in ENDS):
-                    break
+            ended = innermost(("p", *ENDS.get(tag, ())))
+            if ended and ended >= (innermost(LISTS) if tag in ENDS else blocks[-1]):
+                close(ended)
         if tag in RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
             at = end.start() if end else size
@@ -146,6 +153,9 @@ def parse_page(page: str) -> list[Node]:
             marks = re.search(r"data-(main|other)", match[3])
             nodes.append(Node(node, tag, purposes(match[3]) if match[3] else (), marks and marks[1] == "main"))
             node = len(nodes) - 1
+        places[tag].append(len(open_))
+        if block:
+            blocks.append(len(open_))
         open_.append((tag, node))
         hidden += tag in HIDDEN
         links += tag == "a"

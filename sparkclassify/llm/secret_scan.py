@@ -149,7 +149,14 @@ def find_secrets(text: str | None, allowed: re.Pattern | None = None) -> list[tu
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
-    known = list(found)
+    # Both these and the windows below are in order, so one walk over each finds what they share.
+    known: list[tuple[int, int]] = []
+    for _, a, b in sorted(found, key=lambda s: s[1]):
+        if known and a < known[-1][1]:
+            known[-1] = known[-1][0], max(b, known[-1][1])
+        else:
+            known.append((a, b))
+    passed = 0
     for m in CANDIDATE.finditer(text):
         word = m[0]
         if word.isalpha() and (word[1:].islower() or word.isupper()):
@@ -158,7 +165,9 @@ def find_secrets(text: str | None, allowed: re.Pattern | None = None) -> list[tu
                         for _, *rule in CLASSES for a, b in random_windows(piece, *rule)})
         merged: list[tuple[int, int]] = []
         for a, b in spans:
-            if any(s < b and a < e for _, s, e in known):
+            while passed < len(known) and known[passed][1] <= a:
+                passed += 1
+            if passed < len(known) and known[passed][0] < b:
                 continue
             if merged and a < merged[-1][1]:
                 merged[-1] = (merged[-1][0], max(b, merged[-1][1]))

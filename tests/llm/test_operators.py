@@ -5,6 +5,7 @@ import math
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import numpy as np
@@ -265,3 +266,42 @@ def test_article_text_of_unseen_pages():
     assert extraction.main_text(page, model) == (
         "A title\nFirst & bold words of a story, long enough.\nSecond paragraph of it, with more words to read.")
     assert extraction.main_text(None, model) == extraction.main_text("", model) == ""
+
+
+def seconds(work, value):
+    """The least processor time of three runs."""
+    spent = []
+    for _ in range(3):
+        start = time.process_time()
+        work(value)
+        spent.append(time.process_time() - start)
+    return min(spent)
+
+
+@pytest.mark.parametrize("work, piece", [
+    (extraction.parse_page, lambda n: "<i>x</b>" * n),
+    (extraction.parse_page, lambda n: "<b>" * n + "<div></div>" * n),
+    (extraction.parse_page, lambda n: "<div>" * n + "<li>x</li>" * n),
+    # Invented values, not real credentials.
+    (secret_scan.find_secrets, lambda n: "token=k3J9xQ2mZ7pL4vB8nR6t q8W2eR5tY1uI4oP7aS3d " * (n // 10)),
+], ids=["unopened tags", "deep text", "deep blocks", "many keys"])
+def test_work_grows_in_step_with_long_texts(work, piece):
+    assert seconds(work, piece(80_000)) < 8 * seconds(work, piece(20_000))
+
+
+def test_items_end_and_blocks_close_where_they_must():
+    page = "<ul><li>one<li>three<ul><li>inner</ul>four</ul><p>five<div>six</b></div>seven"
+    nodes = extraction.parse_page(page)
+    assert [(n.tag, nodes[n.parent].tag, [t for _, t in n.pieces]) for n in nodes[1:]] == [
+        ("ul", "root", []), ("li", "ul", ["one"]), ("li", "ul", ["three", "four"]),
+        ("ul", "li", []), ("li", "ul", ["inner"]), ("p", "root", ["five"]), ("div", "root", ["six"])]
+
+
+def test_leaks_in_empty_tables_and_repeated_rows(spark):
+    documents, items = "doc_id long, text string, item_id string, words int", "item_id long, text string, doc_id string, at int"
+    text = " ".join(words(random.Random(3), 30))
+    docs = spark.createDataFrame([(1, text, "x", 1), (1, text, "x", 1), (2, None, None, None)], documents)
+    item = spark.createDataFrame([(5, text, "y", 2), (5, text, "y", 2)], items)
+    assert [tuple(r) for r in decontamination.leaked_passages(docs, item).collect()] == [(1, 5, 1.0)]
+    assert decontamination.leaked_passages(docs.limit(0), item).count() == 0
+    assert decontamination.leaked_passages(docs, item.limit(0)).count() == 0
