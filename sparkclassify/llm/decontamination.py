@@ -80,10 +80,9 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, passage_words: i
     passes = max(1, math.ceil(seeds.count() / MOST_SENT_SEEDS))
     texts = _seeded(documents.select("doc_id", F.col("text").alias("text")))
 
-    # Spelled out word by word: a lambda would take the join out of generated code, and each seed would copy its text.
     def agreeing(start: int) -> Column:
         """Which of the compared words from ``start`` on agree, as bits."""
-        return sum((F.when(F.get("around", F.lit(i)) == F.get("words", F.col("at") - F.col("lead") + i),
+        return sum((F.when(F.get("around", F.lit(i)) == F.get("beside", F.lit(i)),
                            F.lit(1 << (i - start))).otherwise(F.lit(0)).cast("long")
                     for i in range(start, min(start + BITS, reach))), F.lit(0).cast("long"))
 
@@ -98,12 +97,18 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, passage_words: i
     found = None
     for part in range(passes):
         sent = F.broadcast(seeds.where(F.pmod("seed", F.lit(passes)) == part))
+        # Where the document starts amid the words around the seed, both sides begin with its first word.
+        cut = F.greatest(F.lit(0), F.col("lead") - F.col("at"))
         hits = (texts.join(sent, "seed")
-                .select("doc_id", "item_id", "length", *(agreeing(a).alias(f"agree_{a}") for a in starts))
-                .where(matches((1 << reach) - 1) / F.col("length") >= least_share))
+                .select("doc_id", "item_id", "length", F.slice("around", cut + 1, F.lit(reach)).alias("around"),
+                        F.slice("words", F.col("at") - F.col("lead") + cut + 1, F.lit(reach)).alias("beside")))
         found = hits if found is None else found.unionByName(hits)
     best = F.array_max(F.array(*(matches(passage << i) for i in range(passage_words))))
-    return (found.groupBy("doc_id", "item_id").agg(F.max(best / F.col("length")).alias("matched"))
+    # The comparison is long code, which the JVM would not compile together with the join that every word passes:
+    # coalesce(), merging nothing, keeps them apart.  A filter here would move below it.
+    compared = found.coalesce(MOST_PARTITIONS).select(
+        "doc_id", "item_id", "length", *(agreeing(a).alias(f"agree_{a}") for a in starts))
+    return (compared.groupBy("doc_id", "item_id").agg(F.max(best / F.col("length")).alias("matched"))
             .where(F.col("matched") >= least_share))
 
 
