@@ -7,7 +7,7 @@ DataFrame.  Feature states are fitted with global aggregates whose results
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,9 +26,15 @@ def customers(spark: SparkSession, root: str) -> DataFrame:
     return _load(read_table(spark, root, "segment_customers"))
 
 
-def load_customer_table(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned export: one row per ID, null tokens nulled, labelled rows only."""
-    return customers(spark, root).select(
+def load_customer_table(spark: SparkSession, root: str, observation: Observation | None = None) -> DataFrame:
+    """The cleaned export: one row per ID, null tokens nulled, labelled rows only.
+
+    The number of unlabelled rows left out is observed as ``dropped_null_target``.
+    Without an ``observation`` of the caller's, query listeners receive it under
+    the name ``customers``.
+    """
+    raw = read_table(spark, root, "segment_customers")
+    return _load(raw, observation=observation or Observation("customers")).select(
         "ID", "Gender", "Ever_Married", "Age", "Graduated", "Profession",
         "Work_Experience", "Spending_Score", "Family_Size", "Var_1", "Segmentation")
 
@@ -280,10 +286,7 @@ def select_split_rows(spark: SparkSession, root: str, split_name: str = "validat
 
 def union_train_validation(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Train and validation rows of prepare_splits: the refit input."""
-    rows = prepare_splits(spark, root, seed)
-    train = rows.where(F.col("split") == "train")
-    val = rows.where(F.col("split") == "validation")
-    return train.unionByName(val)
+    return prepare_splits(spark, root, seed).where(F.col("split").isin("train", "validation"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -43,7 +43,12 @@ def train_classes(indexed: DataFrame) -> list[str]:
 
 def indexed_files(spark: SparkSession, root: str) -> DataFrame:
     """Layout rows with decodability checked: split, class_name, size, channels."""
-    df = with_layout(files(spark, root)).where(F.col("split").isNotNull())
+    return decodable_files(files(spark, root))
+
+
+def decodable_files(listing: DataFrame, split: str | None = None) -> DataFrame:
+    """The decodable images of a file listing, of one split or all, with what their path and header say."""
+    df = with_layout(listing).where(F.col("split") == split if split else F.col("split").isNotNull())
     return (df.withColumn("_info", im.image_info(F.col("content")))
             .where(F.col("_info.height").isNotNull())
             .select("path", "split", "class_name", F.col("_info.height").alias("height"),
@@ -53,7 +58,11 @@ def indexed_files(spark: SparkSession, root: str) -> DataFrame:
 
 def index_image_folder(spark: SparkSession, root: str) -> DataFrame:
     """Decodable files of the labelled layout with label, size and channels."""
-    idx = indexed_files(spark, root)
+    return label_images(indexed_files(spark, root))
+
+
+def label_images(idx: DataFrame) -> DataFrame:
+    """Indexed images with their class number: its place among the sorted classes of the train split."""
     classes = train_classes(idx)
     pairs = [x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))]
     label = F.try_element_at(F.create_map(*pairs), F.col("class_name")) if pairs else F.lit(None)
@@ -102,9 +111,9 @@ def list_image_files(spark: SparkSession, root: str, folder: str | None = None)
     return list_files_under(df, folder or collection_root(df))
 
 
-def decoded(spark: SparkSession, root: str) -> DataFrame:
-    """Decodable layout images with RGB pixels (0..255)."""
-    idx = indexed_files(spark, root).select("path", "split", "content")
+def decoded(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
+    """Decodable layout images, of one split or all, with RGB pixels (0..255)."""
+    idx = decodable_files(files(spark, root), split).select("path", "split", "content")
     return im.decode_images(idx, keep=["path", "split"])
 
 
@@ -140,7 +149,7 @@ def global_average_pool(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _train_decoded(spark: SparkSession, root: str) -> DataFrame:
-    return decoded(spark, root).where(F.col("split") == TRAIN)
+    return decoded(spark, root, TRAIN)
 
 
 def random_flip(spark: SparkSession, root: str, seed: int = SEED, epoch: int = 0) -> DataFrame:

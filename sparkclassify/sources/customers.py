@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkclassify.functions.tokens import null_tokens_to_null
@@ -12,6 +12,28 @@ CUSTOMER_FIELDS = [
     "Work_Experience", "Spending_Score", "Family_Size", "Var_1",
 ]
 
+EXPORT_SCHEMA = ", ".join(["ID bigint", *(f"{name} string" for name in [*CUSTOMER_FIELDS, "Segmentation"])])
+
+
+def read_customer_csv(spark: SparkSession, path: str, malformed: Observation | None = None) -> DataFrame:
+    """The export as CSV files with a header line, every field but ID as text.
+
+    A header with other columns is an error, and so is a missing file.  Lines that
+    don't fit, with too few or too many fields or without a numeric ID, are left
+    out; ``malformed`` receives their number as ``malformed_lines`` when the result
+    is first computed.
+    """
+    lines = (spark.read.schema(f"{EXPORT_SCHEMA}, malformed string").option("header", True)
+             .option("columnNameOfCorruptRecord", "malformed").option("escape", '"').csv(path))
+    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    expected = [c for c in lines.columns if c != "malformed"]
+    if header != expected:
+        raise ValueError(f"the columns of {path} are {header}, not {expected}")
+    unfit = F.col("malformed").isNotNull() | F.col("ID").isNull()
+    if malformed is not None:
+        lines = lines.observe(malformed, F.count_if(unfit).alias("malformed_lines"))
+    return lines.where(~unfit).drop("malformed")
+
 
 def distinct_customers(raw: DataFrame, id_col: str = "ID") -> DataFrame:
     """One row for each id, labelled or not, with null tokens as null.
