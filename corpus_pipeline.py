@@ -27,22 +27,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(assess_text(model, "text")["score"] < 0.5)
 
 
+#: Up to so many ids are sent to every executor, so that no text is shuffled to look them up.
+MOST_SENT_IDS = 2_000_000
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids`` (``how`` is left_semi) or is not (left_anti)."""
+    sent = F.broadcast(ids) if ids.count() <= MOST_SENT_IDS else ids
+    return docs.join(sent, "doc_id", how).select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the lowest id.
 
     Of rows that repeat this id, one stays.
     """
     found = near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.min("component_id").alias("component_id"), F.count("*").alias("n")).checkpoint()
-    unique = docs.join(found.where("component_id <> doc_id OR n > 1").select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(found.where("component_id = doc_id AND n > 1").select("doc_id"), "doc_id", "left_semi")
-    return unique.select(docs.columns).unionByName(repeated.dropDuplicates(["doc_id"]).select(docs.columns))
+        F.min("component_id").alias("component_id"), F.count("*").alias("n")) \
+        .where("component_id <> doc_id OR n > 1").checkpoint()
+    repeated = with_ids(docs, found.where("component_id = doc_id").select("doc_id"), "left_semi")
+    return with_ids(docs, found.select("doc_id"), "left_anti").unionByName(repeated.dropDuplicates(["doc_id"]))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     leaks = leaked_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return with_ids(docs, leaks.select("doc_id").distinct().checkpoint(), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
