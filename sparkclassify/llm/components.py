@@ -13,6 +13,15 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return both.join(lowest, "a")
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one lower neighbour or only higher ones; ``edges`` lead from ``a`` down to ``b``."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("low")),
+                                          F.struct(F.col("b").alias("node"), F.col("b").alias("low")))).alias("end"))
+    # A centre counts as its own lower neighbour, so any other one shows as a difference.
+    return (ends.groupBy("end.node").agg(F.min("end.low").alias("least"), F.max("end.low").alias("most"))
+            .where("least <> most").isEmpty())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the lowest node it reaches, for every node with a link.
 
@@ -22,16 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     This takes about as many rounds as the logarithm of the longest path; a round's
     links are checkpointed, and no list of a node's neighbours is ever built.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = edges.checkpoint(), None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct())
-        before = state
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
+        .distinct().checkpoint()
+    while not _all_stars(edges):
         higher = _lowest_neighbours(edges).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")) \
-            .where("a <> b").distinct()
+            .where("a <> b")
         lowest = higher.groupBy("a").agg(F.min("b").alias("low"))
         edges = (higher.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
                  .union(lowest)).distinct().checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select("b", "b").distinct())
