@@ -74,13 +74,15 @@ def search_tile(queries: pd.DataFrame, rows: pd.DataFrame, k: int, confidence: f
     wanted = np.frombuffer(b"".join(queries["vector"]), "<f8").reshape(-1, size)
     norms, kept = rows["norm"].to_numpy(), rows["kept"].to_numpy()
     error = norms * np.sqrt(np.maximum(0, 1 / kept ** 2 - 1)) * confidence / np.sqrt(max(1, size - 1))
-    turned, lengths = (wanted @ rotation(size)).astype(np.float32), queries["norm"].to_numpy()
+    # Queries are brought to length 1, which single precision always holds.
+    lengths = queries["norm"].to_numpy()
+    turned = (wanted / lengths[:, None] @ rotation(size)).astype(np.float32)
     best = [(np.zeros(0), np.zeros(0, np.int64)) for _ in query_ids]
     for at in range(0, len(ids), ROWS_A_STEP):
         part = slice(at, at + ROWS_A_STEP)
         packed = np.frombuffer(b"".join(rows["code"].iloc[part]), np.uint8).reshape(-1, -(-size // 8))
         signs = np.unpackbits(packed, axis=1, count=size).astype(np.float32) * 2 - 1
-        likely = (turned @ signs.T) * (norms[part] / kept[part] / np.sqrt(size)) + lengths[:, None] * error[part]
+        likely = lengths[:, None] * ((turned @ signs.T) * (norms[part] / kept[part] / np.sqrt(size)) + error[part])
         for i, query in enumerate(query_ids):
             scores, found = best[i]
             least = scores[-1] if len(scores) == k else -np.inf
@@ -110,7 +112,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, confidenc
     blocks = max(1, -(-index.where(is_query).count() // QUERIES_A_TILE))
 
     def dealt(table: DataFrame, own: str, parts: int, other: str, others: int, salt: int) -> DataFrame:
-        return (table.withColumn(own, F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(parts)))
+        # Both sides need keys of one type: equal numbers of different types are sent to different tasks.
+        return (table.withColumn(own, F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(parts)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
     candidates = dealt(index, "tile", tiles, "block", blocks, 1)

@@ -249,6 +249,24 @@ def test_nearest_vectors_match_brute_force(spark):
         assert [found[q, k + 1] for k in range(6)] == order
 
 
+@pytest.mark.parametrize("scale", [1.0, 1e38])
+def test_nearest_vectors_are_found_across_many_tasks(spark, monkeypatch, scale):
+    monkeypatch.setattr(vectors, "CANDIDATES_A_TILE", 100)
+    monkeypatch.setattr(vectors, "QUERIES_A_TILE", 5)
+    monkeypatch.setattr(vectors, "ROWS_A_STEP", 30)
+    table = np.random.default_rng(9).standard_normal((400, 16)) * scale
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = vectors.nearest_vectors(rows, F.col("vec_id") % 20 == 0, 6).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = {(r["query_id"], r["rank"]): r["vec_id"] for r in got}
+    for q in range(0, 400, 20):
+        order = [i for i in np.argsort(-(table * table[q]).sum(1)) if i != q][:6]
+        assert [found.get((q, k + 1)) for k in range(6)] == order
+
+
 def test_repeated_vectors_take_no_places(spark):
     table = np.random.default_rng(11).standard_normal((120, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(table)]
