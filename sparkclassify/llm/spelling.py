@@ -171,7 +171,9 @@ def near_words(words: DataFrame) -> DataFrame:
         any_large = large.count() > 0
         small = groups.join(large, "key", "left_anti").unionByName(groups.join(large, "key", "left_semi").where(~splits)) \
             if any_large else groups
-        found = small.repartition("key").sortWithinPartitions("key", "word").mapInArrow(
+        # Dealt by a hash of the key: Spark may drop a repartitioning by the key itself as a repetition of the join's,
+        # and then read that join's rows where they lie, which tears groups apart.
+        found = small.repartition(F.xxhash64("key")).sortWithinPartitions("key", "word").mapInArrow(
             _pairs_in_groups, "word string, n long, near string, near_n long")
         pairs = found if pairs is None else pairs.unionByName(found)
         if not any_large:

@@ -34,6 +34,24 @@ def test_large_groups_are_split_without_losing_pairs(spark, monkeypatch):
     assert sorted((r["word"], r["near"]) for r in found) == sorted((a, b) for a in words for b in words if one_edit(a, b))
 
 
+def test_groups_stay_whole_across_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("sparkclassify.llm.spelling.GROUP_ROWS", 6)
+    draw = random.Random(4)
+    words = sorted({"".join(draw.choices("abcd", k=draw.randint(6, 7))) for _ in range(600)})
+    rows = spark.createDataFrame([(w, 5) for w in words], "word string, n long").repartition(4)
+    # Joins are planned as for large tables, and changed to broadcasts once their sizes are known.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = near_words(rows).collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sorted((r["word"], r["near"]) for r in found) == sorted((a, b) for a in words for b in words if one_edit(a, b))
+
+
 def expected_variants(rows):
     count = Counter()
     for doc_id, text in rows:
