@@ -42,3 +42,9 @@ def test_bodies_are_parsed_once_for_a_scorer_of_all_models(spark):
     assert answers(apart) == answers(shared)
     partly = answers(rq.respond(requests(spark), models, {"b": scorer}))
     assert partly == {**answers(shared), 0: (200, None, None, None, None)}
+
+
+def test_valid_records_are_read_without_a_second_parse(spark):
+    rows = rq.checked_records(requests(spark), ["xgb", "b"]).where("pos IS NOT NULL")
+    assert parses(rows) == parses(rq.parse_envelope(requests(spark)))
+    assert sorted((r["request_id"], r["pos"], r["Age"]) for r in rows.collect()) == [(0, 0, "3.0"), (1, 0, "1"), (1, 1, "2")]
