@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from sparkclassify.operators import features as fx
 from sparkclassify.operators import requests as rq
 
 # Made-up requests: an object, a list, a list with something else in it, an empty list, text, a list as the body.
@@ -48,3 +49,10 @@ def test_valid_records_are_read_without_a_second_parse(spark):
     rows = rq.checked_records(requests(spark), ["xgb", "b"]).where("pos IS NOT NULL")
     assert parses(rows) == parses(rq.parse_envelope(requests(spark)))
     assert sorted((r["request_id"], r["pos"], r["Age"]) for r in rows.collect()) == [(0, 0, "3.0"), (1, 0, "1"), (1, 1, "2")]
+
+
+def test_one_hot_looks_a_value_up_once(spark):
+    column = fx.one_hot(F.col("v"), ["a", "b", "Missing"])
+    rows = spark.createDataFrame([("a",), ("b",), (None,), ("z",)], "v string").select(column.alias("hot"))
+    assert [r["hot"] for r in rows.collect()] == [[1, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0]]
+    assert "lambda" not in rows._jdf.queryExecution().optimizedPlan().toString()
