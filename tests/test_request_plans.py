@@ -1,4 +1,4 @@
-"""Scoring requests are parsed once."""
+"""Scoring requests are parsed once, and streams take many files at a time."""
 
 import re
 
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sparkclassify.operators import features as fx
 from sparkclassify.operators import requests as rq
+from sparkclassify.streaming import requests as rs
 
 # Made-up requests: an object, a list, a list with something else in it, an empty list, text, a list as the body.
 BODIES = ['{"data": {"Age": 3.0}}', '{"model": "b", "data": [{"Age": 1}, {"Age": "2"}]}', '{"data": [{"Age": 1}, null]}',
@@ -56,3 +57,16 @@ def test_one_hot_looks_a_value_up_once(spark):
     rows = spark.createDataFrame([("a",), ("b",), (None,), ("z",)], "v string").select(column.alias("hot"))
     assert [r["hot"] for r in rows.collect()] == [[1, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0]]
     assert "lambda" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def write_log(spark, folder):
+    """The requests in three files."""
+    rows = requests(spark).selectExpr("request_id", "1L AS client_id", "timestamp'2026-01-01' AS sent_at",
+                                      "timestamp'2026-01-01' AS received_at", "body")
+    rows.repartition(3).write.parquet(str(folder))
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    write_log(spark, tmp_path / "in")
+    rs.run_validation(rs.request_stream(spark, str(tmp_path / "in")), ["xgb"], str(tmp_path / "out"), str(tmp_path / "c")).awaitTermination()
+    assert len(list((tmp_path / "out/main").glob("batch=*"))) == 1
