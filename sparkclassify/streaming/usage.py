@@ -1,21 +1,16 @@
-"""Hourly usage of the scoring service, kept up to date by a stream with keyed state.
+"""Hourly usage of the scoring service, kept up to date by a stream.
 
-The state holds one small record for each request: when its earliest delivery was
-received, and what that delivery added to the report.  A later delivery adds
-nothing.  A delivery that turns out to be earlier than the known one, in whatever
-micro-batch it arrives, takes the old amounts back and adds its own.  Only such
-changes are written, summed by hour and model, to a folder named by the batch; a
-batch that is replayed after a stop replaces its own changes.
+Each micro-batch adds one small record for every request in it: when its earliest
+delivery was received, and what that delivery adds to the report.  The report takes
+the earliest record of each request, so redeliveries add nothing, in whatever order
+and micro-batch they arrive.  Records are written to a folder named by the batch; a
+batch that is replayed after a stop replaces its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkclassify.operators import requests as rq
 from sparkclassify.plans.requests import pinned_models
@@ -23,59 +18,35 @@ from sparkclassify.session import run_folder
 from sparkclassify.sources.registry import path_exists
 from sparkclassify.streaming.requests import request_stream
 
-AMOUNTS = ["requests", "rejected", "records"]
-CHANGE = "hour long, model_key string, requests long, rejected long, records long"
-STATE = "received long, hour long, model_key string, rejected long, records long"
 USAGE = "hour timestamp, model_key string, requests bigint, rejected bigint, records bigint"
 
 
-def _changes(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What one request changes in the report, given its deliveries in a micro-batch."""
-    # Rows are taken as tuples of plain values: a whole column of null keys would turn into NaN.
-    first = min((row for part in deliveries for row in part.itertuples(index=False, name=None)), key=lambda r: r[1])
-    received, hour, model_key, rejected, records = first[1:]
-    new = int(received), int(hour), model_key if isinstance(model_key, str) else None, int(rejected), int(records)
-    old = state.getOption
-    if old and old[0] <= new[0]:
-        return
-    state.update(new)
-    rows = [(*new[1:3], 1, *new[3:])]
-    if old:
-        rows.append((*old[1:3], -1, -old[3], -old[4]))
-    yield pd.DataFrame(rows, columns=["hour", "model_key", *AMOUNTS])
-
-
-def usage_changes(deliveries: DataFrame, prefixes: list[str]) -> DataFrame:
-    """The stream of changes to the hourly report; ``prefixes`` are the models that requests may name."""
+def request_amounts(deliveries: DataFrame, prefixes: list[str]) -> DataFrame:
+    """What each request adds to the report by its earliest delivery; ``prefixes`` are the models that requests may name."""
     checked = rq.validate_requests(deliveries, prefixes)
-    rejected = F.col("status") != 200
-    amounts = checked.select(
-        "request_id", F.unix_micros("received_at").alias("received"),
-        F.unix_seconds("sent_at").alias("sent"), "model_key", rejected.cast("long").alias("rejected"),
-        F.when(rejected, 0).otherwise(rq.record_count(F.col("body"))).cast("long").alias("records"))
+    rejected, sent = F.col("status") != 200, F.unix_seconds("sent_at")
     # Hours of UTC, whatever the session's time zone.
-    hourly = amounts.select("request_id", "received", (F.col("sent") - F.pmod("sent", F.lit(3600))).alias("hour"),
-                            "model_key", "rejected", "records")
-    return hourly.groupBy("request_id").applyInPandasWithState(
-        _changes, CHANGE, STATE, "update", GroupStateTimeout.NoTimeout)
+    return rq.earliest_deliveries(checked.select(
+        "request_id", "received_at", (sent - F.pmod(sent, F.lit(3600))).alias("hour"), "model_key",
+        rejected.cast("long").alias("rejected"),
+        F.when(rejected, 0).otherwise(rq.record_count(F.col("body"))).cast("long").alias("records")))
 
 
 def run_usage(stream: DataFrame, prefixes: list[str], out: str, checkpoint: str):
     """Start the query; returns the StreamingQuery.  With the same checkpoint it goes on where it stopped."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("hour", "model_key").agg(*[F.sum(c).alias(c) for c in AMOUNTS]).write.mode("overwrite").parquet(
-            f"{out}/batch={batch_id}")
+        request_amounts(batch, prefixes).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    return (usage_changes(stream, prefixes).writeStream.outputMode("update").foreachBatch(sink)
+    return (stream.writeStream.foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def usage_report(spark: SparkSession, out: str) -> DataFrame:
-    """Requests, rejected ones and customer records by hour and model key, over all changes so far."""
+    """Requests, rejected ones and customer records by hour and model key, over all requests so far."""
     if not path_exists(spark, out):
         return spark.createDataFrame([], USAGE)
-    return (spark.read.parquet(out).groupBy(F.timestamp_seconds("hour").alias("hour"), "model_key")
-            .agg(*[F.sum(c).alias(c) for c in AMOUNTS]).where("requests > 0"))
+    return (rq.earliest_deliveries(spark.read.parquet(out)).groupBy(F.timestamp_seconds("hour").alias("hour"), "model_key")
+            .agg(F.count("*").alias("requests"), F.sum("rejected").alias("rejected"), F.sum("records").alias("records")))
 
 
 def stream_request_usage(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sparkclassify.operators import features as fx
 from sparkclassify.operators import requests as rq
 from sparkclassify.streaming import requests as rs
+from sparkclassify.streaming import usage
 
 # Made-up requests: an object, a list, a list with something else in it, an empty list, text, a list as the body.
 BODIES = ['{"data": {"Age": 3.0}}', '{"model": "b", "data": [{"Age": 1}, {"Age": "2"}]}', '{"data": [{"Age": 1}, null]}',
@@ -70,3 +71,11 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     write_log(spark, tmp_path / "in")
     rs.run_validation(rs.request_stream(spark, str(tmp_path / "in")), ["xgb"], str(tmp_path / "out"), str(tmp_path / "c")).awaitTermination()
     assert len(list((tmp_path / "out/main").glob("batch=*"))) == 1
+
+
+def test_usage_holds_no_state_for_earlier_requests(spark, tmp_path):
+    write_log(spark, tmp_path / "in")
+    usage.run_usage(rs.request_stream(spark, str(tmp_path / "in")), ["xgb"], str(tmp_path / "use"), str(tmp_path / "c")).awaitTermination()
+    assert len(list((tmp_path / "use").glob("batch=*"))) == 1
+    assert not (tmp_path / "c/state").exists()
+    assert usage.usage_report(spark, str(tmp_path / "use")).agg(F.sum("requests")).first()[0] == len(BODIES)
