@@ -2,6 +2,7 @@
 
 import math
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -299,3 +300,22 @@ def test_boosting_matches_a_direct_implementation_over_levels_and_rounds(spark):
         held = np.arange(240) % 3 == 1
         right = (found.models[1].margins(bins[held]).argmax(1) == y[held]).sum()
         assert found.held_out[4] == [(0, 0), (right, 80)]
+
+
+def test_boosting_over_several_partitions_takes_no_second_for_each_level(spark):
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 6, size=(300, 3)).astype(float)
+    df = spark.createDataFrame([(a.tolist(), int((a[0] + a[1]) % 3), i % 3) for i, a in enumerate(x)],
+                               "features array<double>, label int, fold int")
+    th = bt.bin_thresholds(df, dim=3)
+    rows = bt.bin_rows(df, th, fold="fold")
+    run = [["a", "b", "c"], bt.BoostParams(max_depth=2, n_estimators=25), th, [-1, 1], [25]]
+    spread = rows.repartition(3).checkpoint()
+    start = time.monotonic()
+    found = bt.boost(spread, *run)
+    assert time.monotonic() - start < 40
+    alone = bt.boost(rows, *run)
+    bins = bt.to_bins(x, th)
+    for a, b in zip(found.models, alone.models):
+        assert len(a.trees) == 25 and np.allclose(a.margins(bins), b.margins(bins))
+    assert found.held_out == alone.held_out
