@@ -4,6 +4,7 @@ import math
 import struct
 import time
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from sparkclassify.operators import images as im
 from sparkclassify.operators import requests as rq
 from sparkclassify.operators.linear import fit_softmax_regression
 from sparkclassify.operators.splits import split_quotas, stratified_folds, stratified_split
+from sparkclassify.plans import boosted
 from sparkclassify.sources.class_names import parse_class_names
 
 
@@ -319,3 +321,23 @@ def test_boosting_over_several_partitions_takes_no_second_for_each_level(spark):
     for a, b in zip(found.models, alone.models):
         assert len(a.trees) == 25 and np.allclose(a.margins(bins), b.margins(bins))
     assert found.held_out == alone.held_out
+
+
+def test_folds_of_a_search_train_apart_unless_rows_are_spread(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 5, size=(200, 2)).astype(float)
+    df = spark.createDataFrame([(a.tolist(), int(a[0] > a[1]), i % 3) for i, a in enumerate(x)],
+                               "features array<double>, label int, fold int")
+    th = bt.bin_thresholds(df, dim=2)
+    rows, asked = bt.bin_rows(df, th, fold="fold"), []
+
+    def boost(*args, **options):
+        asked.append(list(args[4]))
+        return bt.boost(*args, **options)
+
+    monkeypatch.setattr(boosted, "boost", boost)
+    settings = [{**boosted.DEFAULTS, "max_depth": d, "n_estimators": n} for d in (1, 2) for n in (1, 3)]
+    alone, spread = (boosted._cv_stage(SimpleNamespace(folds=r, classes=["a", "b"], thresholds=th, k=3), settings)
+                     for r in (rows, rows.repartition(2).checkpoint()))
+    assert sorted(asked) == [[0], [0], [0, 1, 2], [0, 1, 2], [1], [1], [2], [2]]
+    assert alone == spread and all(len(s) == 3 for s in alone)
